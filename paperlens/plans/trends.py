@@ -17,6 +17,7 @@ from paperlens.functions import text as T
 from paperlens.operators import trends as K
 from paperlens.operators.pos import NOUN_ADJ_TAGS, NOUN_TAGS, PosFilter
 from paperlens.operators.ranking import top_k_per_group
+from paperlens.session import ship_package
 from paperlens.sources import tables
 from paperlens.sources.csv_io import counts_json, write_counts_json, write_result_csv
 
@@ -137,6 +138,7 @@ def approx_trigram_trends(spark: SparkSession, root: str, k: int = 30,
     """
     pos = PosFilter(tables.pos_lexicon(spark, root), NOUN_ADJ_TAGS)
     occ = trigram_occurrences(_records(spark, root), pos)
+    ship_package(spark)
     local = occ.mapInPandas(_local_heavy_counts(eps), "year int, keyword string, n long")
     counts = local.groupBy("year", "keyword").agg(F.sum("n").alias("n"))
     return K.top_keywords(counts, ["year"], k)
