@@ -50,6 +50,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     one row per partition) plus its position in the partition. ``order`` must be a
     total order (unique keys) for the numbering to be deterministic.
     """
+    from paperlens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     order_cols = _cols(order)
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     sorted_df = (df.repartitionByRange(int(n), *order_cols)
