@@ -13,11 +13,25 @@ def _sql_list(values) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
+# Incremental and streaming jobs converge to the batch job over the whole table,
+# so they share its reference SQL.
+SAME_RESULT_AS = {
+    "streaming_publication_counts": "yearly_publication_counts",
+    "streaming_trigram_counts": "yearly_trigram_trends",
+    "streaming_duplicate_alerts": "duplicate_report",
+    "streaming_listing_ingest": "listings_to_papers",
+    "streaming_vector_upsert": "embedding_store_refresh",
+    "streaming_query_matches": "tfidf_best_match",
+}
+
+
 def reference_sql(name: str) -> str:
     """The SQL text of ``<name>.sql``, with ``{{ENGLISH_STOP_WORDS}}`` expanded."""
+    name = SAME_RESULT_AS.get(name, name)
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return text.replace("{{ENGLISH_STOP_WORDS}}", _sql_list(ENGLISH_STOP_WORDS))
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    files = [p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")]
+    return sorted(files + list(SAME_RESULT_AS))
