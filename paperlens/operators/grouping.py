@@ -56,3 +56,22 @@ def group_positions(df: DataFrame, group: Sequence[str], order: Sequence[str], f
     return (out.withColumn(pos, (F.col("_lpos") + F.col("_off")).cast("int"))
             .withColumn(first, F.col("_gfirst"))
             .drop("_slice", "_lpos", "_lfirst", "_off", "_gfirst"))
+
+
+def group_running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
+                      out: str = "running") -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows before this one in its
+    group (``order`` ascending, unique within a group), computed on
+    range-partitioned slices plus slice offsets like ``group_positions``."""
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group, order = list(group), list(order)
+    ranged = df.repartitionByRange(parts, *group, *order).withColumn("_slice", F.spark_partition_id())
+    w = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_lsum", F.coalesce(F.sum(value).over(w), F.lit(0)))
+    totals = local.groupBy("_slice", *group).agg(F.sum(value).alias("_t"))
+    ws = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *group, F.coalesce(F.sum("_t").over(ws), F.lit(0)).alias("_off"))
+    return (local.join(offsets, ["_slice", *group])
+            .withColumn(out, F.col("_lsum") + F.col("_off"))
+            .drop("_slice", "_lsum", "_off"))
