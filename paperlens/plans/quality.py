@@ -120,16 +120,16 @@ def vector_store_audit(spark: SparkSession, root: str) -> DataFrame:
     usable = per_row.where("_usable").select("model_id", "paper_id").distinct()
     papers = usable.groupBy("model_id").agg(F.count(F.lit(1)).alias("papers"))
     records = tables.paper_records(spark, root).select(F.col("record_id").alias("paper_id"))
-    n_records = records.agg(F.count(F.lit(1)).alias("_n_records"))
+    n_records = records.agg(F.count(F.lit(1))).scalar()
     covered = (usable.join(records, "paper_id", "left_semi")
                .groupBy("model_id").agg(F.count(F.lit(1)).alias("_covered")))
     out = (stats.join(distinct_rows, "model_id", "left").join(papers, "model_id", "left")
-           .join(covered, "model_id", "left").crossJoin(n_records))
+           .join(covered, "model_id", "left"))
     return out.select(
         "model_id", "rows", F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats"),
         "null_vectors", "bad_length", "zero_vectors",
         F.coalesce("papers", F.lit(0)).cast("long").alias("papers"),
-        (F.col("_n_records") - F.coalesce("_covered", F.lit(0))).cast("long").alias("missing"))
+        (n_records - F.coalesce("_covered", F.lit(0))).cast("long").alias("missing"))
 
 
 def _fetch_ok() -> F.Column:
