@@ -146,8 +146,12 @@ def clean_for_embedding(c: Column | str, words: Iterable[str] = ENGLISH_STOP_WOR
     """Per white-space word: non-letters become spaces, lower-case, drop it if it is
     then a stop word; the rest joined by single spaces ('so fast so.' -> 'fast so ')."""
     stop = sorted(set(words))
-    cleaned = F.transform(split_words(c), lambda w: F.lower(F.regexp_replace(w, "[^a-zA-Z]", " ")))
-    return F.array_join(F.filter(cleaned, lambda w: ~w.isin(stop)), " ")
+    # Whole-text regular expressions instead of one per word: white-space runs
+    # become a separator mark first, so the words keep their own boundaries.
+    marked = F.regexp_replace(strip_space(c), UNICODE_SPACE_RUN, "\u0001")
+    letters = F.lower(F.regexp_replace(marked, "[^a-zA-Z\u0001]", " "))
+    cleaned = F.filter(F.split(letters, "\u0001"), lambda w: ~w.isin(stop))
+    return F.when(F.length(strip_space(c)) == 0, F.lit("")).otherwise(F.array_join(cleaned, " "))
 
 
 def combine_text(*cols: Column | str, sep: str = "  ") -> Column:
