@@ -41,11 +41,13 @@ class BucketedTable:
 
     def read(self) -> DataFrame | None:
         data = self._read("data")
-        return None if data is None else data.drop("bucket")
+        return None if data is None else data.where(~F.col("_tomb")).drop("bucket", "_tomb")
 
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame | None:
         data = self._read("data")
-        return None if data is None else data.where(F.col("bucket").isin(list(buckets))).drop("bucket")
+        if data is None:
+            return None
+        return data.where(F.col("bucket").isin(list(buckets)) & ~F.col("_tomb")).drop("bucket", "_tomb")
 
     def last_committed(self) -> int:
         commits = self._read("commits")
@@ -58,13 +60,20 @@ class BucketedTable:
         """The buckets of ``rows`` (at most ``buckets`` values)."""
         return [r[0] for r in rows.select(self.bucket().alias("b")).distinct().collect()]
 
-    def replace(self, batch_id: int, content: DataFrame) -> None:
-        """Make ``content`` the new rows of the buckets it covers and commit
-        ``batch_id``. ``content`` must hold every row those buckets keep: the
-        tables here only accumulate keys, so a touched bucket never empties."""
+    def replace(self, batch_id: int, content: DataFrame, buckets: Sequence[int] = ()) -> None:
+        """Make ``content`` the new rows of ``buckets`` (and of any bucket it has
+        rows for) and commit ``batch_id``. A listed bucket left without rows gets
+        a tombstone row, which readers skip, so its old rows are replaced too."""
         staged = f"{self.path}/staging/batch={batch_id}"
-        content.withColumn("bucket", self.bucket()).write.mode("overwrite").parquet(staged)
+        rows = content.withColumn("bucket", self.bucket()).withColumn("_tomb", F.lit(False))
+        rows.write.mode("overwrite").parquet(staged)
         fresh = self.spark.read.parquet(staged)
+        present = {r[0] for r in fresh.select("bucket").distinct().collect()}
+        emptied = sorted(set(buckets) - present)
+        if emptied:
+            tombs = self.spark.createDataFrame([(b,) for b in emptied], "bucket int")
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in content.schema.fields]
+            fresh = fresh.unionByName(tombs.select(*nulls, "bucket", F.lit(True).alias("_tomb")))
         (fresh.repartition("bucket").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.path}/data"))
         self.spark.createDataFrame([(batch_id,)], "batch int").write.mode("overwrite") \

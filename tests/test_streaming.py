@@ -105,3 +105,33 @@ def test_paper_store_any_cuts_reruns_and_restarts(spark, tmp_path):
     from paperlens.streaming.paper_store import as_store_rows, merge_rows
     twice = merge_rows(as_store_rows(batches[0]).unionByName(out).unionByName(out))
     same(twice, out)
+
+
+def test_replaced_page_with_new_titles_leaves_no_stale_rows(spark, tmp_path):
+    """A later fetch of a url whose entries carry other titles replaces the old
+    entries even when their buckets end up empty (pages made up for the test)."""
+    import datetime
+
+    from paperlens.streaming import jobs
+    from paperlens.streaming.bucketed import BucketedTable
+
+    def page(title):
+        return (f'<dl><dd><div class="list-title mathjax"><span>Title:</span> {title}</div>'
+                f'<p class="mathjax">About {title}.</p></dd></dl>')
+
+    schema = ("page_id long, url string, year int, month int, day int, fetched_at timestamp, "
+              "status int, error string, html string")
+    t = datetime.datetime(2021, 1, 1)
+    src = tmp_path / "src" / "listing_pages.parquet"
+    first = [(1, "u1", 2021, 1, 1, t, 200, None, page("Old Title"))]
+    second = [(2, "u1", 2021, 1, 1, t + datetime.timedelta(days=1), 200, None, page("New Title"))]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(str(src))
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(str(src))
+    key = lambda: F.coalesce(F.col("title"), F.concat(F.lit("\u0000"), F.col("url")))
+    # One bucket per title makes emptied buckets likely; 64 buckets here.
+    by_url = BucketedTable(spark, str(tmp_path / "by_url"), lambda: F.col("url"), 64)
+    by_title = BucketedTable(spark, str(tmp_path / "by_title"), key, 64)
+    papers = BucketedTable(spark, str(tmp_path / "papers"), key, 64)
+    stream = jobs.stream_table(spark, str(tmp_path / "src"), "listing_pages", max_files=1)
+    jobs.run(jobs.listing_ingest_stream(stream, by_url, by_title, papers), str(tmp_path / "ckpt"))
+    assert [r.title for r in papers.read().collect()] == ["Title: New Title"]
