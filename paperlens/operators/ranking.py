@@ -50,18 +50,18 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
     one row per partition) plus its position in the partition. ``order`` must be a
     total order (unique keys) for the numbering to be deterministic.
     """
-    from paperlens.session import checkpoint_root
+    from paperlens.session import materialize
 
-    checkpoint_root(df.sparkSession)
     order_cols = _cols(order)
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    sorted_df = (df.repartitionByRange(int(n), *order_cols)
-                 .sortWithinPartitions(*order_cols)
-                 .withColumn("_part", F.spark_partition_id())
-                 # monotonically_increasing_id packs (partition << 33) + position.
-                 .withColumn("_pos", F.monotonically_increasing_id()
-                             - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-                 .checkpoint(eager=True))
+    # Stored once: the positions must not be recomputed for the offsets table.
+    sorted_df = materialize(df.repartitionByRange(int(n), *order_cols)
+                            .sortWithinPartitions(*order_cols)
+                            .withColumn("_part", F.spark_partition_id())
+                            # monotonically_increasing_id packs (partition << 33) + position.
+                            .withColumn("_pos", F.monotonically_increasing_id()
+                                        - F.shiftleft(F.spark_partition_id().cast("long"), 33)),
+                            "row_numbers")
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

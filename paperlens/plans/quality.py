@@ -79,9 +79,10 @@ def split_valid_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_validated(records: DataFrame, papers_out: str, quarantine_out: str) -> None:
     """Write valid records to the paper table (one folder per year) and rejected
     ones, unchanged with their reason, to the quarantine folder."""
+    from paperlens.session import materialize
     from paperlens.sources.csv_io import write_by_year
 
-    checked = records.withColumn("reason", invalid_reason(records)).checkpoint(eager=True)
+    checked = materialize(records.withColumn("reason", invalid_reason(records)), "validated_records")
     write_by_year(checked.where(F.col("reason").isNull()).drop("reason"), papers_out)
     checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_out)
 

@@ -104,3 +104,12 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
     _SHIPPED.add(app)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the checkpoint root and return the
+    stored copy: its lineage is cut and later reads never recompute it. (A
+    reliable ``checkpoint()`` would compute the plan twice.)"""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
