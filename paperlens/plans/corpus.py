@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paperlens.functions import text as T
@@ -11,8 +11,6 @@ from paperlens.operators.trends import spread
 from paperlens.sources import tables
 from paperlens.sources.csv_io import PAPER_CSV_SCHEMA, scan_tolerant, write_by_year
 
-__all__ = ["clean_papers"]
-
 
 def clean_paper_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Every archived record with labels stripped and title/abstract cleaned."""
@@ -62,7 +60,7 @@ def preview_papers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n records with the smallest record_id; a top-n, planned as TakeOrderedAndProject."""
     first = tables.paper_records(spark, root).select("record_id", "year", "month", "title") \
         .orderBy("record_id").limit(n)
-    from pyspark.sql import Window
+    # At most n rows: a window over them needs no partitioning.
     return first.select(F.row_number().over(Window.orderBy("record_id")).cast("int").alias("rank"),
                         "record_id", "year", "month", "title")
 

@@ -87,13 +87,6 @@ def write_validated(records: DataFrame, papers_out: str, quarantine_out: str) ->
     checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_out)
 
 
-def usable_vector(model: str = "model_id", vector: str = "vector") -> F.Column:
-    """A stored vector is usable when it is non-null and has its model's length."""
-    dims = F.create_map(*[x for k, v in EXPECTED_DIMS.items() for x in (F.lit(k), F.lit(v))])
-    expected = dims[F.col(model)]
-    return F.col(vector).isNotNull() & expected.isNotNull() & (F.size(vector) == expected)
-
-
 def all_zero(vector: str = "vector") -> F.Column:
     return F.forall(F.col(vector), lambda x: x == 0)
 
@@ -133,10 +126,6 @@ def vector_store_audit(spark: SparkSession, root: str) -> DataFrame:
         (n_records - F.coalesce("_covered", F.lit(0))).cast("long").alias("missing"))
 
 
-def _fetch_ok() -> F.Column:
-    return (F.col("status") == 200) & F.col("html").isNotNull()
-
-
 def fetch_status_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per listing year: urls requested, fetches, successes, HTTP failures, exceptions
     and urls that never delivered a page."""

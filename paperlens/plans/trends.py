@@ -93,7 +93,7 @@ def trigram_year_over_year(spark: SparkSession, root: str, k: int = 30) -> DataF
 
 def cleaned_bigram_trends(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k most frequent noun bigrams of each year's cleaned abstracts."""
-    from paperlens.plans.corpus import clean_papers
+    from paperlens.operators.cleaning import clean_papers
 
     records = _records(spark, root).where(F.col("year").isNotNull() & F.col("abstract").isNotNull())
     cleaned = clean_papers(K.spread(records.select("record_id", "year", "title", "abstract",
@@ -204,3 +204,16 @@ def approx_distinct_authors_per_year(spark: SparkSession, root: str, rsd: float
     names = rows.select("year", F.explode_outer(T.author_names("authors")).alias("author"))
     return (names.groupBy("year")
             .agg(F.approx_count_distinct("author", rsd).cast("long").alias("distinct_authors")))
+
+
+def emerging_trigrams(spark: SparkSession, root: str, k: int = 20, min_count: int = 3) -> DataFrame:
+    """Per year, the k trigrams whose count grew most over the previous year
+    (rising topics), among keywords seen at least ``min_count`` times that year.
+    Ranked by growth descending, then count descending, then keyword."""
+    counts = trigram_counts(spark, root)
+    prev = counts.select((F.col("year") + 1).alias("year"), "keyword", F.col("n").alias("prev_n"))
+    grown = (counts.where(F.col("n") >= min_count).join(prev, ["year", "keyword"], "left")
+             .withColumn("prev_n", F.coalesce("prev_n", F.lit(0)).cast("long"))
+             .withColumn("growth", F.col("n") - F.col("prev_n")))
+    top = top_k_per_group(grown, ["year"], [F.desc("growth"), F.desc("n"), F.asc("keyword")], k)
+    return top.select("year", "keyword", "n", "prev_n", "growth", F.col("rank").cast("int").alias("rank"))
