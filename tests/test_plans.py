@@ -1,7 +1,6 @@
 """Plan shape: the flagship stays in the JVM, pushes its filters to the scan and
 reads only the columns it needs; no job uses a cartesian product."""
 
-import os
 
 import pytest
 
