@@ -1,4 +1,3 @@
-import os
 import shutil
 import tempfile
 
@@ -7,15 +6,6 @@ import pytest
 from paperlens.session import build_session
 
 
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (set TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="paperlens-test-ckpt-")

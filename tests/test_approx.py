@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from conftest import sf_dir
+from testdata_paths import sf_dir
 from paperlens.plans import trends, vectors
 
 

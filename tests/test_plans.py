@@ -4,7 +4,7 @@ reads only the columns it needs; no job uses a cartesian product."""
 
 import pytest
 
-from conftest import sf_dir
+from testdata_paths import sf_dir
 from paperlens.plans import corpus, quality, search, trends
 
 

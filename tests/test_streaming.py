@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from testdata_paths import sf_dir
 from pyspark.sql import Window
 
 from oracle import spark_rows
