@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlens.llm import bpe, decontamination, quality_rules, simhash, substring_dedup
+from paperlens.llm import (
+    bpe, decontamination, html_text, license_scan, line_dedup, quality_classifier, quality_rules, simhash, substring_dedup, url_filter,
+)
 from paperlens.sources.tables import read_table
 
 
@@ -21,12 +23,42 @@ def sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+#: Sites to take or leave, as (host, beginning of the path, verdict).
+SITE_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+#: Documents of this quality score or more are good.
+GOOD_SCORE = 0.7
+
+
+def repeated_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the multi-line chunks that stand elsewhere before."""
+    found = line_dedup.remove_repeated_chunks(read_table(spark, root, "documents"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, max_bits=3)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licence that each document is, and those its lines name."""
+    return license_scan.scan_licenses(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document. A quarter of the doc_ids is held out:
+    their labels are never learnt from, so they measure the scores."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, root, "labels").filter(~held_out)
+    found = quality_classifier.score_documents(read_table(spark, root, "documents").select("doc_id", "text"), labels)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+                        (F.col("quality_score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
 def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule counts and verdict of every document; its host is the source column."""
     return quality_rules.judge_documents(read_table(spark, root, "documents"), host="source")
@@ -47,6 +79,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
                         sha256(F.array_join("items", ",")).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
 
 
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the URL of each page is allowed, and by which rule."""
+    return url_filter.filter_urls(read_table(spark, root, "pages"), SITE_RULES)
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -54,3 +91,9 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                         sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = html_text.extract_text(read_table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -24,7 +24,7 @@ SYMBOL = byte_class(lambda b: chr(b) in "#*$%&|<>")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _first_of_kind(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def first_of_kind(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item, whether an equal one stands earlier in its row, and
     whether it has an equal one in its row at all."""
     order = np.lexsort((hashes, rows))
@@ -44,11 +44,11 @@ def count_text(column: pa.Array, window: int = 3) -> dict[str, np.ndarray]:
 
     begun = np.searchsorted(words.starts, np.stack([lines.starts, lines.ends]))
     filled = begun[0] < begun[1]
-    repeated, _ = _first_of_kind(lines.rows(), hash_bytes(data, lines.starts, lines.ends))
+    repeated, _ = first_of_kind(lines.rows(), hash_bytes(data, lines.starts, lines.ends))
 
     hashes = hash_windows(hash_bytes(data, words.starts, words.ends), window)
     fits = np.flatnonzero(words.windows_fit(window))
-    _, twice = _first_of_kind(words.rows()[fits], hashes[fits])
+    _, twice = first_of_kind(words.rows()[fits], hashes[fits])
     covered = np.zeros(len(words), dtype=bool)
     for i in range(window):
         covered[fits[twice] + i] = True
