@@ -9,6 +9,7 @@ minimisers, so each bucket can sort its windows and count them on its own.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,39 +71,41 @@ def super_strings(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[b
     return text, words, at[a] if len(a) else a, at[b - 1] + window if len(a) else a, least[a] if len(a) else least
 
 
+def _packed(strings: dict[int, dict[bytes, int]], owners: list[np.ndarray]) -> pa.RecordBatch:
+    press = zstandard.ZstdCompressor(level=1).compress
+    rows = np.concatenate(owners, axis=1)
+    rows = rows[:, np.argsort(rows[4], kind="stable")]
+    cuts = np.flatnonzero(np.diff(rows[4])) + 1
+    parts = [(int(own[4, 0]), press(b"\n".join(strings[int(own[4, 0])])), press(own[:4].tobytes()))
+             for own in np.split(rows, cuts, axis=1)]
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), (pa.int32(), pa.binary(), pa.binary()))],
+                                      names=["bucket", "strings", "owners"])
+
+
 def pack(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """(bucket, strings, owners): the strings of a bucket from one piece of the
     corpus, each distinct one once, and the documents and positions they are from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=1).compress
-        for part in slices(batches, "text", PACK_BYTES):
+        strings, owners, held = defaultdict(dict), [], 0
+        for part in slices(batches, "text"):
             data, offsets = text_bytes(part.column("text"))
             text, words, first, last, least = super_strings(data, offsets, window)
             if not len(first):
                 continue
-            a, b = words.starts[first], words.ends[last - 1]
+            bucket = (mix(least) % np.uint64(buckets)).astype(np.int64)
+            spans = zip(bucket.tolist(), words.starts[first].tolist(), words.ends[last - 1].tolist())
+            number = [(known := strings[k]).setdefault(text[a:b], len(known)) for k, a, b in spans]
             row = np.searchsorted(words.first, first, side="right") - 1
-            key = hash_bytes(np.frombuffer(text, np.uint8), a, b)
-            _, one, kind = np.unique(key, return_index=True, return_inverse=True)
-            same = [text[x:y] == text[p:q] for x, y, p, q in zip(a, b, a[one[kind]], b[one[kind]])]
-            kind = np.where(same, one[kind], np.arange(len(a)))  # equal hashes of different strings stay apart
-            ids = part.column("doc_id").fill_null(LAST).to_numpy()
+            ids = part.column("doc_id").fill_null(int(LAST)).to_numpy()
             versions = part.column("text_hash").to_numpy()
-            owners = np.stack([ids[row], versions[row], first - words.first[row], kind]).astype(np.int64)
-            bucket = (mix(least) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((kind, bucket))
-            cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            packed = []
-            for own in np.split(order, cuts):
-                kinds, number = np.unique(kind[own], return_inverse=True)
-                strings = b"\n".join([text[a[k]:b[k]] for k in kinds.tolist()])
-                rows = owners[:, own]
-                rows[3] = number
-                packed.append((int(bucket[own[0]]), press(strings), press(rows.tobytes())))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p[0] for p in packed], pa.int32()), pa.array([p[1] for p in packed], pa.binary()),
-                 pa.array([p[2] for p in packed], pa.binary())], names=["bucket", "strings", "owners"])
+            owners.append(np.stack([ids[row], versions[row], first - words.first[row], number, bucket]).astype(np.int64))
+            held += len(data)
+            if held >= PACK_BYTES:
+                yield _packed(strings, owners)
+                strings, owners, held = defaultdict(dict), [], 0
+        if owners:
+            yield _packed(strings, owners)
 
     return docs.mapInArrow(run, "bucket int, strings binary, owners binary")
 

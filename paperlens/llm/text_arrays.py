@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+BLOCK_ITEMS = 1 << 17
 
 _U = np.uint64
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -75,23 +76,32 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(32))
 
 
-def _span_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers) -> np.ndarray:
-    powers.grow(len(values))
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers.up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * powers.down[starts] + (ends - starts).astype(np.uint64))
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers,
+                values: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of spans given in order of their starts. Sums are taken block by
+    block, so that working memory does not grow with the data."""
+    out = np.empty(len(starts), dtype=np.uint64)
+    cuts = np.flatnonzero(np.diff(starts // BLOCK_ITEMS)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(starts)] if len(starts) else []):
+        low, first, last = starts[a], starts[a:b] - starts[a], ends[a:b] - starts[a]
+        part = data[low:low + last.max()]
+        part = part if values is None else values[part]
+        powers.grow(len(part))
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * powers.up[:len(part)], out=sums[1:])
+        out[a:b] = mix((sums[last] - sums[first]) * powers.down[first] + (last - first).astype(np.uint64))
+    return out
 
 
 def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """A 64-bit hash of each span of bytes."""
-    return _span_sums(values[data], starts, ends, _BYTE_POWERS)
+    return _hash_spans(data, starts, ends, _BYTE_POWERS, values)
 
 
 def hash_windows(words: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of each run of ``size`` consecutive word hashes."""
-    n = max(0, len(words) - size + 1)
-    starts = np.arange(n)
-    return _span_sums(words, starts, starts + size, _WORD_POWERS)
+    starts = np.arange(max(0, len(words) - size + 1))
+    return _hash_spans(words, starts, starts + size, _WORD_POWERS)
 
 
 @dataclass
