@@ -67,6 +67,7 @@ def split_page(page: str) -> tuple[str, str]:
     articles: list[str] = []  # open elements that hold main text
     found = False
     skipped, depth = "", 0
+    nested = 0  # articles inside of what is skipped, such as comments
     at = 0
     while True:
         tag = TAG.search(page, at)
@@ -85,6 +86,8 @@ def split_page(page: str) -> tuple[str, str]:
             if name == skipped:
                 depth -= 1
                 skipped = skipped if depth else ""
+            elif skipped and nested and name in ("article", "main"):
+                nested -= 1
             elif articles and name == articles[-1] and name in ("article", "main"):
                 articles.pop()
                 skipped = ""
@@ -106,8 +109,9 @@ def split_page(page: str) -> tuple[str, str]:
         main |= name in ("article", "main")
         if skipped and not (main and not dropped and not articles):
             depth += name == skipped
+            nested += name in ("article", "main")
         elif name in DROPPED or dropped and name not in ("html", "body"):
-            skipped, depth = name, 1
+            skipped, depth, nested = name, 1, 0
         elif main:
             articles.append(name if name in ("article", "main") else f"{name} 1")
             found, skipped = True, ""

@@ -107,8 +107,9 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarra
             yield pa.RecordBatch.from_arrays([part.column("labelled_id"), part.column("quality"), pa.array(counts, pa.binary())],
                                              names=["labelled_id", "quality", "counts"])
 
-    rows = (docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled_id"])  # limit rows at most
-            .select("labelled_id", "quality", F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").alias("own_id"), F.col("text").cast("string").alias("text"))
+    rows = (texts.join(F.broadcast(chosen), F.col("own_id") == F.col("labelled_id"))  # limit rows at most
+            .select("labelled_id", "quality", "text")
             .mapInArrow(run, "labelled_id long, quality double, counts binary").toPandas())
     rows = rows.sort_values(["labelled_id", "quality", "counts"])
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, N_TERMS)
