@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlens.session import materialize
+
 
 def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the smallest ``order`` tuple in each group (order must be unique)."""
@@ -28,6 +30,14 @@ def first_per_group(df: DataFrame, group: Sequence[str], order: Sequence[str]) -
     return best.select(*group, *[F.col(f"_best._v_{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def _numbered_slices(df: DataFrame, parts: int, order: list[str]) -> DataFrame:
+    """``df`` in ranges of ``order``, with the range number as ``_slice``. The
+    ranges are drawn from a sample, so another run could cut elsewhere: they are
+    stored once and every later step reads the same slices."""
+    ranged = df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+    return materialize(ranged, "numbered-slices")
+
+
 def group_positions(df: DataFrame, group: Sequence[str], order: Sequence[str], first_of: str,
                     pos: str = "position", first: str = "first") -> DataFrame:
     """Add ``pos`` (1-based position of the row in its group by ``order``) and
@@ -38,7 +48,7 @@ def group_positions(df: DataFrame, group: Sequence[str], order: Sequence[str], f
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group, order = list(group), list(order)
-    ranged = df.repartitionByRange(parts, *group, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = _numbered_slices(df, parts, [*group, *order])
     w = Window.partitionBy("_slice", *group).orderBy(*order)
     local = (ranged.withColumn("_lpos", F.row_number().over(w))
              .withColumn("_lfirst", F.first(first_of).over(w)))
@@ -66,7 +76,7 @@ def group_running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str],
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group, order = list(group), list(order)
-    ranged = df.repartitionByRange(parts, *group, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = _numbered_slices(df, parts, [*group, *order])
     w = Window.partitionBy("_slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_lsum", F.coalesce(F.sum(value).over(w), F.lit(0)))
     totals = local.groupBy("_slice", *group).agg(F.sum(value).alias("_t"))

@@ -22,12 +22,13 @@ def clean_corpus_files(spark: SparkSession, source_root: str, out_root: str) ->
 
     Reads every CSV below ``source_root`` (header, multi-line quoted fields,
     doubled quotes), skipping empty files and setting aside unreadable rows,
-    cleans the papers and writes one folder per year under ``out_root``; a
+    cleans the papers and writes one folder per year (and one for papers without
+    a year) under ``out_root``; a
     rerun replaces only the years it writes. Returns the rejected rows.
     """
     good, rejected = scan_tolerant(spark, source_root, PAPER_CSV_SCHEMA)
     papers = good.withColumn("record_id", F.xxhash64("source_file", "title", "abstract"))
-    cleaned = clean_papers(papers.where(F.col("year").isNotNull()))
+    cleaned = clean_papers(papers)
     write_by_year(cleaned, out_root, fmt="csv", year_col="year", folder_col="listing_year")
     return rejected
 

@@ -10,6 +10,7 @@ from paperlens.functions import text as T
 from paperlens.operators.cleaning import invalid_reason
 from paperlens.operators.grouping import group_positions
 from paperlens.sources import tables
+from paperlens.sources.fetch import crawl_manifest
 
 # Vector length each encoder model produces; rows of other models are unusable.
 EXPECTED_DIMS = {"enc-mini-64": 64, "enc-tiny-32": 32}
@@ -45,6 +46,34 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
             .select("record_id", "title", "occurrence", "first_record_id"))
 
 
+def repeated_title_review(spark: SparkSession, root: str) -> DataFrame:
+    """All records that share their exact title with another one, the first
+    included, numbered by (crawled_at, record_id), with the number of records and
+    of distinct abstracts of that title: 0 or 1 means that no two abstracts differ."""
+    records = tables.paper_records(spark, root)
+    titled = records.where(F.col("title").isNotNull())
+    # Counting distinct abstracts in two steps keeps a title with many records
+    # from meeting in one task.
+    per_title = (titled.groupBy("title", F.xxhash64("abstract").alias("_h"), "abstract").agg(F.count("*").alias("_n"))
+                 .groupBy("title").agg(F.sum("_n").alias("copies"), F.count("abstract").alias("abstracts"))
+                 .where("copies > 1"))
+    numbered = record_repeats(records.select("record_id", "title", "crawled_at"))
+    return numbered.join(per_title, "title").select(
+        "record_id", "title", F.col("occurrence").cast("int").alias("copy_no"), "copies", "abstracts")
+
+
+def crawl_backlog(spark: SparkSession, root: str, start: str = "2013-01-01", end: str = "2023-11-30") -> DataFrame:
+    """Every day of the crawl calendar without a stored listing page, with the URL
+    to request and the number of attempts so far."""
+    stored = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetched = tables.listing_pages(spark, root).groupBy("year", "month", "day").agg(
+        F.count("*").alias("attempts"), F.count_if(stored).alias("_stored"))
+    calendar = crawl_manifest(spark, start, end, page_size=1500)
+    return (calendar.join(fetched, ["year", "month", "day"], "left")
+            .where(F.coalesce("_stored", F.lit(0)) == 0)
+            .select(F.col("day_date").alias("day"), "url", F.coalesce("attempts", F.lit(0)).alias("attempts")))
+
+
 def paper_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Rows, missing titles, missing abstracts and repeated titles per archive folder."""
     records = tables.paper_records(spark, root).select("record_id", "title", "abstract", "crawled_at",
@@ -78,13 +107,14 @@ def split_valid_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def write_validated(records: DataFrame, papers_out: str, quarantine_out: str) -> None:
     """Write valid records to the paper table (one folder per year) and rejected
-    ones, unchanged with their reason, to the quarantine folder."""
+    ones, unchanged with their reason, to the quarantine folder. A rerun replaces
+    both."""
     from paperlens.session import materialize
     from paperlens.sources.csv_io import write_by_year
 
     checked = materialize(records.withColumn("reason", invalid_reason(records)), "validated_records")
     write_by_year(checked.where(F.col("reason").isNull()).drop("reason"), papers_out)
-    checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_out)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_out)
 
 
 def all_zero(vector: str = "vector") -> F.Column:

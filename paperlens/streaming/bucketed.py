@@ -21,6 +21,16 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if nothing was written yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if _missing(exc):
+            return None
+        raise
+
+
 class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, key: Callable[[], Column], buckets: int = 64):
         self.spark = spark
@@ -32,12 +42,7 @@ class BucketedTable:
         return F.pmod(F.xxhash64(self.key()), F.lit(self.buckets)).cast("int")
 
     def _read(self, sub: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{sub}")
-        except Exception as exc:
-            if _missing(exc):
-                return None
-            raise
+        return read_if_present(self.spark, f"{self.path}/{sub}")
 
     def read(self) -> DataFrame | None:
         data = self._read("data")
