@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlens.llm.text_arrays import slices
+from paperlens.session import ship_package
 
 #: Stands for the end of a word inside the automaton; byte-level text has no such character.
 _END = "\0"
@@ -234,6 +235,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     counts as empty and has no ids. Repeated rows are returned each, and other
     columns are ignored.
     """
+    ship_package(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(vocabulary)
     name = vocabulary.rstrip("/").rsplit("/", 1)[-1]
 

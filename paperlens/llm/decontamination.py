@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from paperlens.llm.text_arrays import (
     FOLDED_VALUES, Spans, byte_class, hash_bytes, hash_windows, slices, text_bytes, word_spans,
 )
+from paperlens.session import ship_package
 
 #: Letters, digits and everything beyond ASCII.
 WORD = byte_class(lambda b: b >= 0x80 or chr(b).isalnum())
@@ -198,6 +199,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     The corpus is read twice for each ``block_bytes`` of benchmark text, which is
     what every task holds; nothing of the documents is shuffled.
     """
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("text_hash", F.lit(None).cast("long"))
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlens.llm.text_arrays import hash_bytes, hash_windows, slices, text_bytes, word_spans
-from paperlens.session import materialize
+from paperlens.session import materialize, ship_package
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'](?=[^"']*>))*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role|itemprop|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -183,6 +183,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     empty ones have an empty text. Repeated rows are returned each; other columns
     are ignored.
     """
+    ship_package(pages.sparkSession)
     parsed = _parse(pages)
     undecided = materialize(parsed.filter("open != ''").select("page_id", "url", "open"), "undecided-pages")
     decided = parsed.filter("open = ''").select("page_id", "url", "text")

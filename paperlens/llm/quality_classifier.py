@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paperlens.llm.quality_rules import first_of_kind
 from paperlens.llm.text_arrays import hash_bytes, hash_windows, slices, sum_rows, text_bytes, word_spans
+from paperlens.session import ship_package
 
 #: Kinds of characters; letters beyond ASCII count as small letters.
 KINDS = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r", "\n", ".,;:", "!?", "'\"()-",
@@ -126,6 +127,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, max_examples: int = 4000
     empty or like no example get the examples' mean, and 0.5 if there are none.
     Repeated rows are scored each; a ``quality_score`` column is replaced.
     """
+    ship_package(docs.sparkSession)
     counts, known = _examples(docs, labels, max_examples)
     model = QualityModel.fit(counts, known, factors, neighbours) if len(known) else None
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paperlens.llm.text_arrays import (
     CODE_POINT, byte_class, hash_bytes, hash_windows, line_spans, slices, sum_rows, text_bytes, word_spans,
 )
-from paperlens.session import materialize
+from paperlens.session import materialize, ship_package
 
 SYMBOL = byte_class(lambda b: chr(b) in "#*$%&|<>")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -69,6 +69,7 @@ def text_counts(docs: DataFrame, host: str) -> DataFrame:
     that equal an earlier line; ``n_repeat_words``: words in three-word windows
     that the text holds twice or more. Null texts count as empty.
     """
+    ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paperlens.llm.components import connected_components, local_components
 from paperlens.llm.text_arrays import slices
-from paperlens.session import materialize
+from paperlens.session import materialize, ship_package
 
 BITS = 64
 _LANES = np.uint64(0x0101010101010101)
@@ -69,6 +69,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     are lower-cased. Texts without words, null included, get fingerprint 0.
     Repeated rows stay repeated; other columns are ignored."""
 
+    ship_package(docs.sparkSession)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             # bytes.lower and bytes.split know ASCII only, as wanted here.
@@ -155,6 +157,7 @@ def join_tries(keys: np.ndarray, width: int, roots: np.ndarray, max_bits: int,
 def near_links(points: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links (a, b), a < b, that connect every two of the distinct fingerprints
     in ``points`` (node long, fingerprint long) within ``max_bits`` bits."""
+    ship_package(points.sparkSession)
     masks = trie_masks(max_bits)
     below = [[p for p in reversed(range(BITS)) if not mask >> p & 1] for mask in masks]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]

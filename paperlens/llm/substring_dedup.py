@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from paperlens.llm.text_arrays import (
     NOT_SPACE, Spans, byte_values, hash_bytes, hash_windows, mix, slices, text_bytes, word_spans,
 )
+from paperlens.session import ship_package
 
 SEED_WORDS = 8
 #: Text whose strings are packed together, and buckets for each shuffle partition:
@@ -190,6 +191,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     apart by their text; a row without a doc_id comes after all others. Other
     columns are ignored.
     """
+    ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     ranges = repeated_ranges(texts, window).withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})

@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlens.session import work_dir
+from paperlens.session import ship_package, work_dir
 
 #: Words in host names that mark sites of no use for training text.
 UNWANTED_WORDS = ["adult", "ads", "bet", "bets", "betting", "casino", "dating", "escort", "gambling", "jackpot", "loan", "loans",
@@ -132,6 +132,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]], words:
     The list is configuration that the caller holds in memory; the URLs may be any
     number. Repeated rows are judged each; other columns are ignored.
     """
+    ship_package(pages.sparkSession)
     name = _distribute(pages.sparkSession, build_list(rules, words))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
