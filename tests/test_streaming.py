@@ -2,6 +2,7 @@
 batch job's result. The archive is split into several files in crawled_at
 order, fed one file per micro-batch."""
 
+import datetime
 import os
 
 import pytest
@@ -12,6 +13,8 @@ from pyspark.sql import Window
 
 from oracle import spark_rows
 from paperlens.plans import ingest, quality, streams, trends, vectors
+from paperlens.streaming import jobs
+from paperlens.streaming.bucketed import BucketedTable
 from paperlens.streaming.paper_store import PaperStore, crawl_batches, dedupe_papers
 
 
@@ -72,7 +75,6 @@ def test_vector_upsert_out_of_order(spark, tmp_path_factory):
 
 
 def test_restart_resumes_without_double_counting(spark, split_records, tmp_path):
-    from paperlens.streaming import jobs
     from paperlens.streaming.versioned import VersionedTable
 
     sink = VersionedTable(spark, str(tmp_path / "counts"))
@@ -110,10 +112,6 @@ def test_paper_store_any_cuts_reruns_and_restarts(spark, tmp_path):
 def test_replaced_page_with_new_titles_leaves_no_stale_rows(spark, tmp_path):
     """A later fetch of a url whose entries carry other titles replaces the old
     entries even when their buckets end up empty (pages made up for the test)."""
-    import datetime
-
-    from paperlens.streaming import jobs
-    from paperlens.streaming.bucketed import BucketedTable
 
     def page(title):
         return (f'<dl><dd><div class="list-title mathjax"><span>Title:</span> {title}</div>'
@@ -135,3 +133,22 @@ def test_replaced_page_with_new_titles_leaves_no_stale_rows(spark, tmp_path):
     stream = jobs.stream_table(spark, str(tmp_path / "src"), "listing_pages", max_files=1)
     jobs.run(jobs.listing_ingest_stream(stream, by_url, by_title, papers), str(tmp_path / "ckpt"))
     assert [r.title for r in papers.read().collect()] == ["Title: New Title"]
+
+
+def test_a_newer_empty_page_keeps_older_entries_out(spark, tmp_path):
+    """The newest fetch holds no entries; an older fetch that arrives later adds none."""
+    schema = ("page_id long, url string, year int, month int, day int, fetched_at timestamp, "
+              "status int, error string, html string")
+    t = datetime.datetime(2021, 1, 1)
+    entry = '<dl><dd><div class="list-title mathjax">Stale</div></dd></dl>'
+    newer = [(2, "u1", 2021, 1, 1, t + datetime.timedelta(days=1), 200, None, "<dl></dl>")]
+    older = [(1, "u1", 2021, 1, 1, t, 200, None, entry), (3, "u2", 2021, 1, 2, t, 200, None, entry.replace("Stale", "Other"))]
+    src = tmp_path / "src" / "listing_pages.parquet"
+    for rows in (newer, older):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(src))
+    key = lambda: F.coalesce(F.col("title"), F.concat(F.lit("\u0000"), F.col("url")))
+    by_url = BucketedTable(spark, str(tmp_path / "by_url"), lambda: F.col("url"), 8)
+    by_title, papers = (BucketedTable(spark, str(tmp_path / name), key, 8) for name in ("by_title", "papers"))
+    stream = jobs.stream_table(spark, str(tmp_path / "src"), "listing_pages", max_files=1)
+    jobs.run(jobs.listing_ingest_stream(stream, by_url, by_title, papers), str(tmp_path / "ckpt"))
+    assert [r.title for r in papers.read().collect()] == ["Other"]
