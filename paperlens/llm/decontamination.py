@@ -226,7 +226,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 def count_covered(hits):
     """The number of words in sorted ranges that may overlap."""
     start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
-    step = lambda acc, r: F.struct(
+    step = lambda acc, r: F.struct(
         F.greatest(acc["end"], r["end"]).alias("end"),
         (acc["n"] + F.greatest(r["end"] - F.greatest(acc["end"], r["start"]), F.lit(0))).alias("n"))
     return F.aggregate(hits, start, step, lambda acc: acc["n"])

@@ -18,7 +18,7 @@ from paperlens.llm.license_texts import NOTICES, TEXTS
 EQUAL_WORDS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sub license": "sublicense",
     "non commercial": "noncommercial", "non infringement": "noninfringement", "copyright owner": "copyright holder",
-    "favour": "favor", "fulfil": "fulfill", "organisation": "organization", "merchantability": "merchantability",
+    "favour": "favor", "fulfil": "fulfill", "organisation": "organization",
     "per cent": "percent", "whilst": "while", "acknowledgement": "acknowledgment", "judgement": "judgment", "v2": "version 2",
     "v3": "version 3", "https": "http",
 }

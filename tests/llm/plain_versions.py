@@ -76,7 +76,7 @@ def without_repeats(rows, window=50):
 
 def leaks(rows, items, window=10):
     """{doc_id: (n_words, n_hit, items)}"""
-    find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
+    find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(t))
     owners = collections.defaultdict(set)
     for name, text in items:
         w = find(text)

@@ -8,7 +8,7 @@ from paperlens.session import materialize
 
 def test_pipeline(spark, tmp_dir):
     rng = random.Random(8)
-    words = lambda n: " ".join(f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnrst')}{rng.choice('aeiou')}" for _ in range(n))
+    words = lambda n: " ".join(f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.choice('lmnrst')}{rng.choice('aeiou')}" for _ in range(n))
     good = {i: "\n".join(words(30) for _ in range(6)) for i in range(40)}
     bad = {i: " ".join(f"{w.upper()}!!" for w in words(90).split()) for i in range(100, 120)}
     leak = words(15)
