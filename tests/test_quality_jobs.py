@@ -8,7 +8,7 @@ from paperlens.sources.tables import PAPER_RECORDS_SCHEMA, LISTING_PAGES_SCHEMA
 
 
 def test_repeated_titles(spark, tmp_dir):
-    day = lambda n: datetime.datetime(2020, 1, n)
+    day = lambda n: datetime.datetime(2020, 1, n)
     rows = [(4, "A", "x", day(3)), (1, "A", "x", day(5)), (2, "A", None, day(3)), (3, "a", "x", day(1)), (5, None, "y", day(1)),
             (6, None, "y", day(2)), (7, "B", "p", day(2)), (8, "B", "q", day(1))]
     rows = [(i, "f", 2020, 1, title, None, None, None, abstract, None, at) for i, title, abstract, at in rows]
