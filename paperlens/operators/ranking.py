@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Kept small enough for Spark's WindowGroupLimit (spark.sql.optimizer.windowGroupLimitThreshold
-# is 1000): the limit is then applied before the shuffle as well as after it.
-MAX_GROUP_LIMIT = 1000
-
 
 def _cols(cols: Sequence[Column | str] | Column | str) -> list[Column]:
     if isinstance(cols, (str, Column)):
@@ -36,11 +32,6 @@ def top_k_per_group(df: DataFrame, by: Sequence[str] | str, order: Sequence[Colu
     return rank_within(df, by, order, name).where(F.col(name) <= k)
 
 
-def rank_slice(ranked: DataFrame, start: int, stop: int, name: str = "rank") -> DataFrame:
-    """A page of a ranking: ranks start + 1 to stop."""
-    return ranked.where((F.col(name) > start) & (F.col(name) <= stop))
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str = "row_no",
                       partitions: int | None = None) -> DataFrame:
     """Number all rows from 1 in a total order, without a single-task window.

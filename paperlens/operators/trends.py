@@ -42,7 +42,7 @@ def ngram_keywords(df: DataFrame, text: str, keep: Sequence[str], pos: PosFilter
     N-grams run over the kept sequence, so they span removed words.
     """
     source = T.letters_only(text) if letters else F.col(text)
-    words = df.select(key, *keep, T.long_words(source, min_len).alias("_words"))
+    words = df.select(*dict.fromkeys([key, *keep]), T.long_words(source, min_len).alias("_words"))
     kept = pos.filter_array(words, "_words", "_kept", key)
     return kept.select(*keep, F.explode(T.ngrams("_kept", n)).alias("keyword"))
 

@@ -6,7 +6,9 @@ return lazy DataFrames, so column pruning and filters reach the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PAPER_RECORDS = "paper_records"
 LISTING_PAGES = "listing_pages"
@@ -36,6 +38,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if nothing was written yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def table_stamp(spark: SparkSession, root: str, name: str) -> str:
+    """A text that changes when a file of the table is added, removed or rewritten."""
+    files = read_table(spark, root, name).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("_f"))
+    stamp = files.distinct().agg(F.hex(F.coalesce(F.bit_xor("_f"), F.lit(0)))).first()[0]
+    return f"{name}-{stamp.lower()}"
+
+
 def paper_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, PAPER_RECORDS)
 

@@ -16,19 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _missing(exc: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)
-
-
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table, or None if nothing was written yet; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if _missing(exc):
-            return None
-        raise
+from paperlens.sources.tables import read_if_present
 
 
 class BucketedTable:
