@@ -167,7 +167,7 @@ def sentences(c: Column | str) -> Column:
 
 def keyword_keys(c: Column | str) -> Column:
     """A paper's keywords de-duplicated in order, spaces in a phrase becoming '_'."""
-    return F.transform(F.array_distinct(_col(c)), lambda k: F.regexp_replace(k, " ", "_"))
+    return F.array_distinct(F.transform(_col(c), lambda k: F.replace(k, F.lit(" "), F.lit("_"))))
 
 
 def keyword_label(c: Column | str) -> Column:

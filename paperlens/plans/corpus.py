@@ -8,29 +8,31 @@ from pyspark.sql import functions as F
 from paperlens.functions import text as T
 from paperlens.operators.cleaning import clean_papers, normalize_metadata
 from paperlens.operators.trends import spread
+from paperlens.plans.ingest import listings_to_papers
 from paperlens.sources import tables
-from paperlens.sources.csv_io import PAPER_CSV_SCHEMA, scan_tolerant, write_by_year
+from paperlens.sources.csv_io import scan_archive, stored_by_year, write_by_year
 
 
 def clean_paper_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Every archived record with labels stripped and title/abstract cleaned."""
-    return clean_papers(spread(tables.paper_records(spark, root)))
+    """Every archived record with labels stripped and title/abstract cleaned,
+    written as one folder per year."""
+    return stored_by_year(clean_papers(spread(tables.paper_records(spark, root))), "clean_corpus")
 
 
-def clean_corpus_files(spark: SparkSession, source_root: str, out_root: str) -> DataFrame:
-    """The file-to-file cleaning job over a CSV tree of raw papers.
+def import_archive(spark: SparkSession, source_root: str, report_path: str) -> DataFrame:
+    """The crawl archive from its tree of CSV files, one row per record. Files that
+    cannot be read are listed with path and size in a JSON report at ``report_path``."""
+    papers, unreadable = scan_archive(spark, source_root, tables.PAPER_RECORDS_SCHEMA)
+    unreadable.write.mode("overwrite").json(report_path)
+    return papers.drop("file")
 
-    Reads every CSV below ``source_root`` (header, multi-line quoted fields,
-    doubled quotes), skipping empty files and setting aside unreadable rows,
-    cleans the papers and writes one folder per year (and one for papers without
-    a year) under ``out_root``; a
-    rerun replaces only the years it writes. Returns the rejected rows.
-    """
-    good, rejected = scan_tolerant(spark, source_root, PAPER_CSV_SCHEMA)
-    papers = good.withColumn("record_id", F.xxhash64("source_file", "title", "abstract"))
-    cleaned = clean_papers(papers)
-    write_by_year(cleaned, out_root, fmt="csv", year_col="year", folder_col="listing_year")
-    return rejected
+
+def clean_corpus_files(spark: SparkSession, source_root: str, out_root: str, report_path: str) -> None:
+    """Clean a CSV tree of raw papers into one folder of CSV files per year (and one
+    for papers without a year) under ``out_root``. A rerun replaces only the years
+    it writes; unreadable files are reported as by ``import_archive``."""
+    cleaned = clean_papers(import_archive(spark, source_root, report_path))
+    write_by_year(cleaned, out_root, fmt="csv", folder_col="listing_year")
 
 
 def normalize_legacy_metadata(spark: SparkSession, root: str, subject: str = "cs") -> DataFrame:
@@ -102,3 +104,42 @@ def corpus_overview(spark: SparkSession, root: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("papers"),
                   F.sort_array(F.collect_set("year")).alias("years"),
                   F.count_distinct("title").alias("distinct_titles"))
+
+
+def unified_paper_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One row per title over the archive, the second crawler's papers and the
+    listing pages, each gap filled from the first copy that has a value.
+
+    Copies count in this order: archive by (crawled_at, record_id), second crawler by
+    entry_id, listing pages by (page_id, entry_no). The catalog is written as one
+    folder per year.
+    """
+    def trimmed(c: F.Column) -> F.Column:
+        return F.btrim(c, F.lit(" \t\r\n"))
+
+    def listed(items: F.Column) -> F.Column:
+        kept = F.filter(F.transform(items, trimmed), lambda x: x.isNotNull() & (x != ""))
+        return F.when(F.size(kept) > 0, kept)
+
+    def copies(papers: DataFrame, source: int, crawled_at: F.Column, number: str, entry: F.Column) -> DataFrame:
+        lists = dict(papers.dtypes)["authors"].startswith("array")
+        items = lambda c, label, sep: F.col(c) if lists else F.split(T.remove_all(c, label), sep)
+        abstract = trimmed(T.remove_all("abstract", *T.ABSTRACT_LABELS))
+        return papers.select(
+            T.title_key("title").alias("title"), "year", "month",
+            listed(items("authors", T.AUTHORS_LABEL, ",")).alias("authors"),
+            listed(items("subjects", "Subjects: ", ";")).alias("subjects"),
+            F.when(~abstract.isin("", "NaN"), abstract).alias("abstract"),
+            F.struct(F.lit(source).alias("source"), crawled_at.cast("timestamp").alias("crawled_at"),
+                     F.col(number).alias("number"), entry.cast("int").alias("entry")).alias("_order"))
+
+    none = F.lit(None)
+    rows = (copies(tables.paper_records(spark, root), 1, F.col("crawled_at"), "record_id", none)
+            .unionByName(copies(tables.nested_papers(spark, root), 2, none, "entry_id", none))
+            .unionByName(copies(listings_to_papers(spark, root), 3, none, "page_id", F.col("entry_no"))))
+    first = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_order"))).alias(c)
+    month = F.when(F.col("year").isNotNull() & F.col("month").isNotNull(), F.struct("year", "month"))
+    catalog = rows.where(F.col("title").isNotNull()).groupBy("title").agg(
+        F.min(month).alias("_m"), first("authors"), first("subjects"), first("abstract"), F.count("*").alias("copies"))
+    return stored_by_year(catalog.select("title", "_m.year", "_m.month", "authors", "subjects", "abstract", "copies"),
+                          "paper_catalog")

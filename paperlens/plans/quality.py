@@ -9,7 +9,9 @@ from pyspark.sql import types as Ty
 from paperlens.functions import text as T
 from paperlens.operators.cleaning import invalid_reason
 from paperlens.operators.grouping import group_positions
+from paperlens.session import materialize, work_dir
 from paperlens.sources import tables
+from paperlens.sources.csv_io import write_by_year
 from paperlens.sources.fetch import crawl_manifest
 
 # Vector length each encoder model produces; rows of other models are unusable.
@@ -92,29 +94,21 @@ def paper_quality_by_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, root: str) -> DataFrame:
-    """Each record with ``valid`` and the first failed rule as ``reason``."""
-    df = tables.paper_records(spark, root)
-    reason = invalid_reason(df)
-    return df.select("record_id", reason.isNull().alias("valid"), reason.alias("reason"))
-
+    """Each record with ``valid`` and the first failed rule as ``reason``. Valid
+    records are written to a paper table, the others to a quarantine folder."""
+    out = work_dir(spark, "validated_records")
+    checked = write_validated(tables.paper_records(spark, root), f"{out}/papers", f"{out}/quarantine")
+    return checked.select("record_id", F.col("reason").isNull().alias("valid"), "reason")
 
-def split_valid_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantined)``: quarantined rows are unchanged plus ``reason``."""
-    flagged = records.withColumn("reason", invalid_reason(records))
-    return (flagged.where(F.col("reason").isNull()).drop("reason"),
-            flagged.where(F.col("reason").isNotNull()))
 
-
-def write_validated(records: DataFrame, papers_out: str, quarantine_out: str) -> None:
+def write_validated(records: DataFrame, papers_out: str, quarantine_out: str) -> DataFrame:
     """Write valid records to the paper table (one folder per year) and rejected
     ones, unchanged with their reason, to the quarantine folder. A rerun replaces
-    both."""
-    from paperlens.session import materialize
-    from paperlens.sources.csv_io import write_by_year
-
-    checked = materialize(records.withColumn("reason", invalid_reason(records)), "validated_records")
+    both. Returns all records with their reason."""
+    checked = materialize(records.withColumn("reason", invalid_reason(records)), "checked_records")
     write_by_year(checked.where(F.col("reason").isNull()).drop("reason"), papers_out)
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_out)
+    return checked
 
 
 def all_zero(vector: str = "vector") -> F.Column:

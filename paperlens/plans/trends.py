@@ -17,9 +17,9 @@ from paperlens.functions import text as T
 from paperlens.operators import trends as K
 from paperlens.operators.pos import NOUN_ADJ_TAGS, NOUN_TAGS, PosFilter
 from paperlens.operators.ranking import top_k_per_group
-from paperlens.session import ship_package
+from paperlens.session import materialize, ship_package, work_dir
 from paperlens.sources import tables
-from paperlens.sources.csv_io import counts_json, write_counts_json, write_result_csv
+from paperlens.sources.csv_io import write_counts_json, write_result_csv
 
 # Boilerplate phrases that say nothing about a topic, removed before counting.
 DEFAULT_BLOCKLIST = (
@@ -145,9 +145,12 @@ def approx_trigram_trends(spark: SparkSession, root: str, k: int = 30,
 
 
 def yearly_publication_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Records per non-null listing year, every row counted."""
-    return (_records(spark, root).where(F.col("year").isNotNull())
-            .groupBy("year").agg(F.count(F.lit(1)).alias("n")))
+    """Records per non-null listing year, every row counted, exported as CSV and JSON."""
+    counts = materialize(_records(spark, root).where(F.col("year").isNotNull())
+                         .groupBy("year").agg(F.count(F.lit(1)).alias("n")), "publication_counts")
+    out = work_dir(spark, "publication_counts")
+    export_publication_counts(counts, f"{out}/csv", f"{out}/json")
+    return counts
 
 
 def export_publication_counts(counts: DataFrame, csv_path: str, json_path: str) -> None:
@@ -156,10 +159,6 @@ def export_publication_counts(counts: DataFrame, csv_path: str, json_path: str)
     write_counts_json(counts, json_path)
 
 
-def publication_counts_json(spark: SparkSession, root: str) -> DataFrame:
-    return counts_json(yearly_publication_counts(spark, root))
-
-
 def monthly_publication_counts(spark: SparkSession, root: str) -> DataFrame:
     """Records per (year, month), both non-null."""
     return (_records(spark, root).where(F.col("year").isNotNull() & F.col("month").isNotNull())
@@ -206,6 +205,26 @@ def approx_distinct_authors_per_year(spark: SparkSession, root: str, rsd: float
             .agg(F.approx_count_distinct("author", rsd).cast("long").alias("distinct_authors")))
 
 
+def trend_reading_list(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """For each yearly trending trigram, the k papers whose abstract uses it most.
+    Records of one title and year are one paper, shown by the record with most uses."""
+    top = materialize(yearly_trigram_trends(spark, root), "trending_trigrams").select(
+        "year", "keyword", F.col("rank").alias("keyword_rank"))
+    pos = PosFilter(tables.pos_lexicon(spark, root), NOUN_ADJ_TAGS)
+    records = _records(spark, root).where(F.col("year").isNotNull() & F.col("abstract").isNotNull())
+    found = K.ngram_keywords(K.spread(records.select("record_id", "year", "abstract")), "abstract",
+                             ["record_id", "year"], pos, n=3).join(top, ["year", "keyword"])
+    uses = found.groupBy("year", "keyword", "keyword_rank", "record_id").agg(F.count("*").alias("uses"))
+    titled = uses.join(records.select("record_id", "title"), "record_id")
+    paper = F.struct(T.title_key("title"), F.when(T.title_key("title").isNull(), F.col("record_id")))
+    shown = titled.groupBy("year", "keyword", "keyword_rank", paper.alias("_paper")).agg(
+        F.min(F.struct((-F.col("uses")).alias("less"), "record_id", "title")).alias("_r"))
+    papers = shown.select("year", "keyword", "keyword_rank", F.col("_r.record_id").alias("paper_id"), "_r.title",
+                          (-F.col("_r.less")).alias("uses"))
+    ranked = top_k_per_group(papers, ["year", "keyword"], [F.desc("uses"), F.asc("paper_id")], k, name="place")
+    return ranked.select("year", "keyword", "keyword_rank", "place", "paper_id", "title", "uses")
+
+
 def emerging_trigrams(spark: SparkSession, root: str, k: int = 20, min_count: int = 3) -> DataFrame:
     """Per year, the k trigrams whose count grew most over the previous year
     (rising topics), among keywords seen at least ``min_count`` times that year.

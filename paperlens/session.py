@@ -66,20 +66,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/paperlens/{purpose}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local output file (no-op for remote stores)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 
