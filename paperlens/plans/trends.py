@@ -7,6 +7,7 @@ applied before the shuffle (``WindowGroupLimit``).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 import pandas as pd
@@ -108,22 +109,25 @@ def cleaned_bigram_trends(spark: SparkSession, root: str, k: int = 20) -> DataFr
 APPROX_EPSILON = 0.0005
 
 
-def _local_heavy_counts(eps: float):
+def _frequent_keywords(eps: float):
+    """Misra-Gries counts per year: at most 1 / eps keywords of a year are kept."""
+    room = math.ceil(1 / eps)
+
     def run(batches):
-        acc: dict[tuple, int] = {}
+        kept: dict[int, pd.Series] = {}
         for pdf in batches:
-            if pdf.empty:
-                continue
-            vc = pdf.groupby(["year", "keyword"], sort=False).size()
-            for key, n in vc.items():
-                acc[key] = acc.get(key, 0) + int(n)
-        if not acc:
-            return
-        out = pd.DataFrame([(y, kw, n) for (y, kw), n in acc.items()], columns=["year", "keyword", "n"])
-        totals = out.groupby("year")["n"].transform("sum")
-        # Dropping counts below eps * (the task's total for the year) loses at most
-        # eps * T per keyword over all tasks, since the task totals sum to T.
-        yield out[out["n"] >= eps * totals]
+            for year, keywords in pdf.groupby("year")["keyword"]:
+                counts = keywords.value_counts()
+                if year in kept:
+                    counts = counts.add(kept[year], fill_value=0)
+                if len(counts) > room:
+                    # More than ``room`` keywords lose this much each, so all such cuts
+                    # of a year sum to less than eps times its occurrences.
+                    cut = counts.nlargest(room + 1).iloc[-1]
+                    counts = counts[counts > cut] - cut
+                kept[year] = counts
+        for year, counts in kept.items():
+            yield pd.DataFrame({"year": year, "keyword": counts.index, "n": counts.to_numpy().astype("int64")})
     return run
 
 
@@ -131,15 +135,14 @@ def approx_trigram_trends(spark: SparkSession, root: str, k: int = 30,
                           eps: float = APPROX_EPSILON) -> DataFrame:
     """Yearly top-k trigrams with each count under-estimated by at most eps * T.
 
-    Each task counts its own trigram occurrences and drops the long tail below
-    ``eps`` times its own total for the year before the shuffle, so the exchange
-    carries only locally frequent keywords. The per-keyword loss is bounded by
-    eps * T, which bounds both the reported counts and which keywords make the top k.
+    Each task keeps a summary of fixed size of its own occurrences, so neither its
+    memory nor the exchange grows with the number of distinct trigrams. The losses
+    of all tasks sum to at most eps * T per keyword, T being the year's occurrences.
     """
     pos = PosFilter(tables.pos_lexicon(spark, root), NOUN_ADJ_TAGS)
     occ = trigram_occurrences(_records(spark, root), pos)
     ship_package(spark)
-    local = occ.mapInPandas(_local_heavy_counts(eps), "year int, keyword string, n long")
+    local = occ.mapInPandas(_frequent_keywords(eps), "year int, keyword string, n long")
     counts = local.groupBy("year", "keyword").agg(F.sum("n").alias("n"))
     return K.top_keywords(counts, ["year"], k)
 
