@@ -1,17 +1,19 @@
-"""A table kept as hash buckets, rewritten bucket by bucket.
+"""A table kept as hash buckets, replaced bucket by bucket.
 
 Rows carry ``bucket = pmod(xxhash64(key), buckets)``. An update reads only the
-buckets it touches (partition pruning), computes their new content and
-replaces exactly those buckets (dynamic partition overwrite), so the cost of
-a batch follows the batch, not the table. New content is staged first because
-a job cannot read the partitions it overwrites. A marker per batch id is
-written last: on restart, batches up to the last marker are skipped and a
-batch without a marker is applied again, which must therefore be idempotent.
+buckets it touches (partition pruning) and writes their new content as a new version
+beside the old one; a marker written last names the batch and the buckets that the
+version replaces. Readers follow the markers, so they see a batch whole or not at all,
+also while it is written or after a write that stopped midway. On restart, batches up
+to the last marker are skipped and a batch without a marker is applied again, which
+must therefore be idempotent. Replaced versions stay on disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,25 +31,31 @@ class BucketedTable:
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key()), F.lit(self.buckets)).cast("int")
 
-    def _read(self, sub: str) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.path}/{sub}")
+    def _versions(self) -> dict[int, list[int]]:
+        """The committed versions still in use, each with the buckets to read from it."""
+        commits = read_if_present(self.spark, f"{self.path}/commits")
+        current: dict[int, list[int]] = {}
+        if commits is not None:
+            # At most one row per bucket.
+            for row in commits.groupBy("bucket").agg(F.max("version").alias("version")).collect():
+                current.setdefault(row["version"], []).append(row["bucket"])
+        return current
 
     def read(self) -> DataFrame | None:
-        data = self._read("data")
-        return None if data is None else data.where(~F.col("_tomb")).drop("bucket", "_tomb")
+        return self.read_buckets(range(self.buckets))
 
     def read_buckets(self, buckets: Sequence[int]) -> DataFrame | None:
-        data = self._read("data")
-        if data is None:
+        data = read_if_present(self.spark, f"{self.path}/data")
+        versions = self._versions()
+        if data is None or not versions:
             return None
-        return data.where(F.col("bucket").isin(list(buckets)) & ~F.col("_tomb")).drop("bucket", "_tomb")
+        wanted = [(F.col("version") == v) & F.col("bucket").isin([b for b in own if b in set(buckets)])
+                  for v, own in versions.items()]
+        return data.where(reduce(or_, wanted)).drop("version", "bucket")
 
     def last_committed(self) -> int:
-        commits = self._read("commits")
-        if commits is None:
-            return -1
-        row = commits.agg(F.max("batch").alias("b")).first()
-        return -1 if row["b"] is None else int(row["b"])
+        commits = read_if_present(self.spark, f"{self.path}/commits")
+        return -1 if commits is None else commits.agg(F.max("batch")).first()[0]
 
     def touched(self, rows: DataFrame) -> list[int]:
         """The buckets of ``rows`` (at most ``buckets`` values)."""
@@ -55,19 +63,14 @@ class BucketedTable:
 
     def replace(self, batch_id: int, content: DataFrame, buckets: Sequence[int] = ()) -> None:
         """Make ``content`` the new rows of ``buckets`` (and of any bucket it has
-        rows for) and commit ``batch_id``. A listed bucket left without rows gets
-        a tombstone row, which readers skip, so its old rows are replaced too."""
-        staged = f"{self.path}/staging/batch={batch_id}"
-        rows = content.withColumn("bucket", self.bucket()).withColumn("_tomb", F.lit(False))
-        rows.write.mode("overwrite").parquet(staged)
-        fresh = self.spark.read.parquet(staged)
-        present = {r[0] for r in fresh.select("bucket").distinct().collect()}
-        emptied = sorted(set(buckets) - present)
-        if emptied:
-            tombs = self.spark.createDataFrame([(b,) for b in emptied], "bucket int")
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in content.schema.fields]
-            fresh = fresh.unionByName(tombs.select(*nulls, "bucket", F.lit(True).alias("_tomb")))
-        (fresh.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{self.path}/data"))
-        self.spark.createDataFrame([(batch_id,)], "batch int").write.mode("overwrite") \
-            .parquet(f"{self.path}/commits/batch={batch_id}")
+        rows for) and commit ``batch_id``."""
+        version = max(self._versions(), default=-1) + 1
+        folder = f"{self.path}/data/version={version}"
+        (content.withColumn("bucket", self.bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+        written = read_if_present(self.spark, folder)
+        present = {r[0] for r in written.select("bucket").distinct().collect()} if written is not None else set()
+        # Bucket -1 marks the batch itself, also one without rows.
+        replaced = [(batch_id, b) for b in sorted({-1, *buckets, *present})]
+        (self.spark.createDataFrame(replaced, "batch long, bucket int").coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/commits/version={version}"))

@@ -152,3 +152,18 @@ def test_a_newer_empty_page_keeps_older_entries_out(spark, tmp_path):
     stream = jobs.stream_table(spark, str(tmp_path / "src"), "listing_pages", max_files=1)
     jobs.run(jobs.listing_ingest_stream(stream, by_url, by_title, papers), str(tmp_path / "ckpt"))
     assert [r.title for r in papers.read().collect()] == ["Other"]
+
+
+def test_readers_see_whole_batches_only(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from paperlens.streaming.bucketed import BucketedTable
+    table = BucketedTable(spark, tmp_dir, lambda: F.col("k"), 4)
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v string")
+    found = lambda: sorted(tuple(r) for r in table.read().collect())
+    table.replace(0, rows((1, "a"), (2, "b")))
+    # A write that stopped before its marker.
+    rows((1, "half")).withColumn("bucket", table.bucket()).write.partitionBy("bucket").parquet(f"{tmp_dir}/data/version=1")
+    assert found() == [(1, "a"), (2, "b")] and table.last_committed() == 0
+    table.replace(1, table.read().where("k = 1").withColumn("v", F.lit("c")), range(4))
+    assert found() == [(1, "c")] and table.last_committed() == 1
