@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlens.llm import (
-    bpe, decontamination, html_text, license_scan, line_dedup, quality_classifier, quality_rules, simhash, substring_dedup, url_filter,
+    bpe, decontamination, html_text, lexical_search, license_scan, line_dedup, quality_classifier, quality_rules, sentence_pieces, simhash,
+    substring_dedup, url_filter,
 )
 from paperlens.sources.tables import read_table
 
@@ -84,15 +85,31 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_filter.filter_urls(read_table(spark, root, "pages"), SITE_RULES)
 
 
-def token_digests(spark: SparkSession, root: str) -> DataFrame:
-    """Token count of every document, with digests of its ids and of the decoded text."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    found = bpe.encode_documents(read_table(spark, root, "documents"), vocabulary)
+def encoding_digests(found: DataFrame) -> DataFrame:
+    """Token count of every encoded document, with digests of its ids and decoded text."""
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                         sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the decoded text."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return encoding_digests(bpe.encode_documents(read_table(spark, root, "documents"), vocabulary))
+
+
+def piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """The same for the tokens of a SentencePiece model."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encoding_digests(sentence_pieces.encode_documents(read_table(spark, root, "documents"), model))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that each benchmark item's words lead to."""
+    found = lexical_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     found = html_text.extract_text(read_table(spark, root, "pages"))

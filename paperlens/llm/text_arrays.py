@@ -184,3 +184,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         cuts = np.flatnonzero(np.diff(part)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)
+
+
+def run_strings(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The maximal runs of bytes marked ``inside``, as strings, and the first run of
+    each row. Marked bytes must form whole characters."""
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
+    begins[heads] = inside[heads]
+    starts = np.flatnonzero(begins)
+    kept = data[inside]
+    ends = np.append((np.cumsum(inside, dtype=np.int64) - 1)[starts], len(kept))
+    strings = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(kept))
+    return strings, np.searchsorted(starts, offsets)
