@@ -218,9 +218,10 @@ class PieceModel:
         _, stops, data = self.surface.take(pa.array(flat)).buffers()
         stops, data = np.frombuffer(stops, np.int64)[:len(flat) + 1], (data or b"") and data.to_pybytes()
         # The space that encoding puts before a text goes again.
-        filled = np.flatnonzero(ends[:-1] < ends[1:])
         starts = stops[ends[:-1]]
-        starts[filled] += self.opens_with_space[flat[ends[filled]]]
+        filled = np.flatnonzero(starts < stops[ends[1:]])
+        opening = flat[np.searchsorted(stops, starts[filled], side="right") - 1]
+        starts[filled] += self.opens_with_space[opening]
         return pa.array([data[a:b].decode("utf-8", "each-byte") for a, b in zip(starts.tolist(), stops[ends[1:]].tolist())],
                         pa.large_string())
 

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import re
 
 import xxhash
@@ -93,3 +94,41 @@ def leaks(rows, items, window=10):
                     hit.update(range(k, k + size))
         out[i] = len(w), len(hit), sorted(names)
     return out
+
+
+def spellings(words, min_letters=6, min_count=5, ratio=5):
+    """{word: (form, root, n, n_near, form_n)} by trying every change of one letter."""
+    counts = {w: n for w, n in collections.Counter(words).items() if w and len(w) >= min_letters and n >= min_count}
+    letters = {c for w in counts for c in w}
+    near, form = {}, {}
+    for w, n in counts.items():
+        cuts = [(w[:i], w[i:]) for i in range(len(w) + 1)]
+        changed = {a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters} | {
+            a + c + b[1:] for a, b in cuts if b for c in letters}
+        near[w] = sorted((changed & counts.keys()) - {w}, key=lambda x: (-counts[x], x))
+        if near[w] and counts[near[w][0]] >= ratio * n:
+            form[w] = near[w][0]
+
+    def root(w):
+        return root(form[w]) if w in form else w
+
+    return {w: (form.get(w), root(w), n, len(near[w]), counts.get(form.get(w))) for w, n in counts.items()}
+
+
+def ranked(docs, items, k=10):
+    """[(item_id, rank, doc_id, score)] by scoring every document."""
+    find = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower(t))
+    held = [(i, collections.Counter(w), len(w)) for i, t in docs if (w := find(t))]
+    total, length = len(held), sum(n for *_, n in held)
+    df = collections.Counter(t for _, c, _ in held for t in c)
+    terms, out = collections.defaultdict(set), []
+    for i, t in items:
+        terms[i].update(find(t))
+    for item, wanted in terms.items():
+        scores = []
+        for i, counts, n in held:
+            m = 10 + 90 * n * total // length
+            scores.append((-sum(math.floor(1000 * math.log((2 * total + 2) / (2 * df[t] + 1)))
+                                * (10**9 * counts[t] // (1000 * counts[t] + 8 * m)) for t in wanted if t in counts), i))
+        out += [(item, r, i, -s) for r, (s, i) in enumerate(sorted(x for x in scores if x[0] < 0)[:k], 1)]
+    return out
