@@ -1,8 +1,10 @@
 """Approximate jobs stay within their stated error bounds."""
 
+import numpy as np
 import pandas as pd
 
 from testdata_paths import sf_dir
+from paperlens.operators.similarity import approx_top_k
 from paperlens.plans import trends, vectors
 
 
@@ -49,3 +51,19 @@ def test_approx_neighbours_recall_and_exact_scores(spark):
     assert set(got.index) == set(want.index)
     m = approx.merge(exact, on=["paper_id", "neighbour_id"], suffixes=("_a", "_e"))
     assert (m["cosine_a"] - m["cosine_e"]).abs().max() <= 1e-6
+
+
+def test_many_equal_vectors_have_their_neighbours(spark):
+    """Copies and multiples of one vector, more than a chunk holds, and a few others."""
+    rng = np.random.default_rng(5)
+    few = rng.standard_normal((40, 8))
+    rows = [(i, (few[0] * (1 + i % 3)).tolist()) for i in range(300)] + [(1000 + i, v.tolist()) for i, v in enumerate(few)]
+    table = spark.createDataFrame(rows, "id long, v array<double>")
+    found = approx_top_k(table, "id", "v", 3, chunk_rows=32).toPandas()
+    assert (found.groupby("id").size() == 3).all() and found["id"].nunique() == len(rows)
+    unit = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1, keepdims=True)
+    ids = np.array([i for i, _ in rows])
+    scores = np.round(unit @ unit.T, 6)
+    np.fill_diagonal(scores, -2)
+    want = {(int(a), int(ids[j])) for a, s in zip(ids, scores) for j in np.lexsort((ids, -s))[:3]}
+    assert len(want & set(zip(found["id"], found["neighbour_id"]))) >= 0.9 * len(want)
