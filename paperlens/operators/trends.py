@@ -43,7 +43,7 @@ def ngram_keywords(df: DataFrame, text: str, keep: Sequence[str], pos: PosFilter
     """
     source = T.letters_only(text) if letters else F.col(text)
     words = df.select(*dict.fromkeys([key, *keep]), T.long_words(source, min_len).alias("_words"))
-    kept = pos.filter_array(words, "_words", "_kept", key)
+    kept = pos.filter_array(words, "_words", "_kept")
     return kept.select(*keep, F.explode(T.ngrams("_kept", n)).alias("keyword"))
 
 
@@ -51,7 +51,7 @@ def word_ngram_keywords(df: DataFrame, tokens: Column, keep: Sequence[str], pos:
                         n: int, key: str = "record_id") -> DataFrame:
     """As ``ngram_keywords`` but over a ready token array (no length filter)."""
     words = df.select(key, *keep, tokens.alias("_words"))
-    kept = pos.filter_array(words, "_words", "_kept", key)
+    kept = pos.filter_array(words, "_words", "_kept")
     return kept.select(*keep, F.explode(T.ngrams("_kept", n)).alias("keyword"))
 
 

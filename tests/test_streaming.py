@@ -12,6 +12,7 @@ from testdata_paths import sf_dir
 from pyspark.sql import Window
 
 from oracle import spark_rows
+from paperlens.operators import pos
 from paperlens.plans import ingest, quality, streams, trends, vectors
 from paperlens.streaming import jobs
 from paperlens.streaming.bucketed import BucketedTable
@@ -54,6 +55,13 @@ def test_trigram_counts_in_batches(spark, split_records):
          trends.yearly_trigram_trends(spark, sf_dir("sf0.01")))
 
 
+def test_a_large_lexicon_gives_the_same_trigrams(spark, split_records, monkeypatch):
+    expected = trends.yearly_trigram_trends(spark, sf_dir("sf0.01")).toPandas()
+    monkeypatch.setattr(pos, "MAX_INLINE_TERMS", 10)
+    same(spark.createDataFrame(expected), trends.yearly_trigram_trends(spark, sf_dir("sf0.01")))
+    same(spark.createDataFrame(expected), streams.streaming_trigram_counts(spark, split_records))
+
+
 def test_duplicate_alerts_in_batches(spark, split_records):
     same(streams.streaming_duplicate_alerts(spark, split_records, max_files=1),
          quality.duplicate_report(spark, sf_dir("sf0.01")))
