@@ -113,8 +113,8 @@ def host_verdicts(judged: DataFrame, max_failure_rate: float = 0.8) -> DataFrame
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_failure_rate: float = 0.8) -> DataFrame:
-    """doc_id, the counts of :func:`text_counts`, base_failed, host_failed and
-    kept for every row of ``docs``.
+    """doc_id, the counts of :func:`text_counts`, base_failed, kept and
+    host_failed for every row of ``docs``.
 
     A row is kept if neither it nor its host fails. Rows without a host are
     judged by their text alone. Repeated rows are judged and counted each; an
@@ -123,5 +123,5 @@ def judge_documents(docs: DataFrame, host: str = "source", max_failure_rate: flo
     judged = materialize(text_counts(docs, host).withColumn("base_failed", base_failure()), "quality-counts")
     out = judged.join(host_verdicts(judged, max_failure_rate), "host", "left")
     failed = F.coalesce("host_failed", F.lit(False))
-    return out.select("doc_id", *COUNTS, "base_failed", failed.alias("host_failed"),
-                      (~F.col("base_failed") & ~failed).alias("kept"))
+    return out.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~failed).alias("kept"),
+                      failed.alias("host_failed"))

@@ -54,10 +54,10 @@ def test_hosts_that_always_fail_lose_all_documents(spark):
     rows = [(i, good if i % 40 == 0 or i >= 200 else "short", "bad" if i < 200 else f"h{i % 5}") for i in range(400)]
     rows += [(1000, good, None), (1001, "short", "small")]
     found = by_id(quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")),
-                  "base_failed", "host_failed", "kept")
-    assert found[0] == (False, True, False)
-    assert found[200] == (False, False, True)
-    assert found[1000] == (False, False, True)
+                  "base_failed", "kept", "host_failed")
+    assert found[0] == (False, False, True)
+    assert found[200] == (False, True, False)
+    assert found[1000] == (False, True, False)
 
 
 @pytest.mark.parametrize("window", [5, 50])
