@@ -41,8 +41,10 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, min_chars: int
     becomes empty; null stays null. Rows with equal doc_id count as one document,
     rows without one come last. No row is dropped or added.
     """
-    keyed = docs.withColumns({"_text": F.col("text").cast("string")}).withColumns(
-        {"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_hash": F.xxhash64("_text")})
+    # The given columns travel as one, so their names never meet those used here.
+    keyed = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col("text").cast("string").alias("_text"),
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("_id"))
+    keyed = keyed.withColumn("_hash", F.xxhash64("_text"))
     chunks = keyed.select("_id", "_hash", F.posexplode(chunks_of(F.col("_text"), mean_lines)).alias("_no", "chunk"))
     chunks = chunks.filter((F.instr("chunk", "\n") > 0) & (F.length("chunk") >= min_chars) & F.col("chunk").rlike(r"\S"))
     # One number orders all chunks of the corpus: a plain aggregate can take its minimum.
@@ -60,5 +62,5 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, min_chars: int
 
     kept = F.filter(chunks_of(F.col("_text"), mean_lines), lambda chunk, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n"))
-    joined = keyed.join(later, ["_id", "_hash"], "left").withColumn("text", text)
-    return joined.select(*docs.columns)
+    joined = keyed.join(later, ["_id", "_hash"], "left")
+    return joined.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))

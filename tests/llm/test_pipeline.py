@@ -13,8 +13,9 @@ def test_pipeline(spark, tmp_dir):
     bad = {i: " ".join(f"{w.upper()}!!" for w in words(90).split()) for i in range(100, 120)}
     leak = words(15)
     docs = {**good, **bad, 200: good[3], 201: good[4].replace(good[4].split()[7], "zzz", 1), 202: words(40) + " " + leak}
-    spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in docs.items()],
-                          "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([(i, t, "en", "s", len(t), f"x{i}", i + 1, i + 2, i + 3) for i, t in docs.items()],
+                          "doc_id long, text string, lang string, source string, n_chars long, "
+                          "_id string, row long, leaky long, first_id long").write.parquet(f"{tmp_dir}/documents.parquet")
     spark.createDataFrame([(i, int(i < 100), 0) for i in docs if i < 200], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
 
@@ -23,7 +24,10 @@ def test_pipeline(spark, tmp_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, tmp_dir), "pipeline-test")
         kept[name] = {r["doc_id"] for r in docs.select("doc_id").collect()}
-        assert docs.columns == columns or name == corpus_pipeline.STAGES[-1][0]
+        if name != corpus_pipeline.STAGES[-1][0]:
+            assert docs.columns == columns
+            # Columns whose names the stages also use keep their values.
+            assert all(r[5:] == (f"x{r[0]}", r[0] + 1, r[0] + 2, r[0] + 3) for r in docs.collect())
     assert kept["quality classifier"] == {*good, 200, 201, 202}
     assert kept["line dedup"] == kept["quality classifier"]
     assert {*good} <= kept["SimHash near-dedup"]
