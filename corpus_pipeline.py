@@ -34,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     """The document with the smallest doc_id of each SimHash group."""
     found = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     first = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     key = F.xxhash64("doc_id", "text")  # also tells rows without a doc_id apart
     found = decontamination.find_contamination(docs.select(key.alias("doc_id"), "text"), read_table(spark, root, "benchmark"))
     leaky = found.filter(F.size("hits") > 0).select(F.col("doc_id").alias("leaky"))
-    return docs.join(leaky, key == F.col("leaky"), "left_anti")
+    return docs.join(leaky, key == leaky["leaky"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
