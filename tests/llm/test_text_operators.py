@@ -1,6 +1,7 @@
 """Cleaning, classifying and extracting operators on small made-up tables."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,10 +116,62 @@ ARTICLE = """<!doctype html><html><head><title>T</title><style>p{}</style><scrip
     ("<body><div id=content role='main'>a<div>b</div>c</div><div>out</div>", "a b c"),
     ("<article>cut off in <b>the mid", "cut off in the mid"),
     ("<div class=ad>open advert <article>text</article> more", "text"),
+    ('<article class="post ad-free"><p>Text</p></article>', "Text"),
+    ('<article class="ad"><p>Text</p></article><article class="comment">Nice!</article>', "Text"),
+    ('<div class="page no-sidebar"><article>Text</article></div>', "Text"),
+    ("<article>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math> then</article>", "If x=1 then"),
+    ("<article>One <div><nav>Menu</div><p>two</p></article>", "One two"),
+    ("<article>One</div> two <svg/>three <p class=ads>Buy<p>four</article> out", "One two three four"),
+    ("<article>wo<span class=ad>a<span>d</span>s</span>rd</article><section id=comments><article>Nice!</article></section>", "word"),
+    ("<article><p>1 < 2 &amp;lt; <b title='a>b' x=\">3</b></article>", "1 < 2 &lt; 3"),
     ("", ""),
 ])
 def test_articles(page, text):
-    assert html_text.split_page(page) == (text, "")
+    assert html_text.split_page(page)[:2] == (text, [])
+
+
+def test_doubtful_parts_of_an_article():
+    page = '<nav>Menu</nav><article>a b<p class="share-price">c d</p>e</article>'
+    assert html_text.split_page(page) == ("a b c d e", [2, 4], "Menu c d")
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!", "<a '", "<a \"'", "<svg>", "<div>", "<div></p>", "<article>", "</main><article>", "<!--", "&"])
+def test_broken_pages_take_linear_time(piece):
+    start = time.process_time()
+    html_text.split_page(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
+def plain_host_step(pages, run_words, min_pages):
+    """The undecided words that no repeated run covers, by comparing words."""
+    runs = lambda words: {tuple(words[i:i + run_words]) for i in range(len(words) - run_words + 1)}
+    host = lambda url: url.split("/")[2]
+    split = {url: html_text.split_page(page) for url, page in pages.items()}
+    out = {}
+    for url, (text, undecided, _) in split.items():
+        words, gone = text.split(), set()
+        for first, end in zip(undecided[::2], undecided[1::2]):
+            for i in range(first, end - run_words + 1):
+                run = tuple(words[i:i + run_words])
+                if sum(run in runs(f.split()) for u, (_, _, f) in split.items() if host(u) == host(url)) >= min_pages:
+                    gone |= set(range(i, i + run_words))
+        out[url] = " ".join(w for i, w in enumerate(words) if i not in gone)
+    return out
+
+
+def test_repeated_runs_equal_plain_python(spark):
+    rng = random.Random(3)
+    shared = [" ".join(rng.choices("abcdef", k=rng.randint(6, 14))) for _ in range(6)]
+    pages = {}
+    for i in range(60):
+        part = lambda: rng.choice([*shared, " ".join(rng.choices("abcdefgh", k=9))])
+        body = rng.choice(["<p>{}</p><div>{}</div>{}", "<nav>{}</nav><article>{}<div class=no-ads>{}</div>end</article>"])
+        pages[f"http://{rng.choice('xyz')}.org/{i}"] = body.format(part(), part(), part())
+    rows = [(i, url, page) for i, (url, page) in enumerate(pages.items())]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    want = plain_host_step(pages, 8, 3)
+    assert {r["url"]: r["text"] for r in found} == want
+    assert want != {url: html_text.split_page(page)[0] for url, page in pages.items()}
 
 
 def test_host_boilerplate_of_pages_without_article(spark):
@@ -126,9 +179,11 @@ def test_host_boilerplate_of_pages_without_article(spark):
     own = ["alpha beta gamma", "delta epsilon", "zeta eta theta iota", ""]
     rows = [(i, f"http://a.org/{i}", f"<div>{menu}</div><p>{t}</p>") for i, t in enumerate(own)]
     rows += [(10, "http://b.org/", f"<p>{menu}</p>"), (11, None, None), (12, "http://b.org/2", "<article>x</article>")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    # Menus that other pages mark as such count as well.
+    rows += [(20, "http://c.org/", f"<p>{menu}</p>own"), *((i, f"http://c.org/{i}", f"<nav>{menu}</nav>") for i in (21, 22))]
+    pages = spark.createDataFrame([(*r, "other") for r in rows], "page_id long, url string, html string, host string")
     found = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
-    assert found == {**dict(enumerate(own)), 10: menu, 11: "", 12: "x"}
+    assert found == {**dict(enumerate(own)), 10: menu, 11: "", 12: "x", 20: "own", 21: "", 22: ""}
     assert html_text.extract_text(pages.union(pages)).count() == 2 * len(rows)
     assert html_text.extract_text(pages.limit(0)).count() == 0
 
