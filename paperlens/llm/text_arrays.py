@@ -4,10 +4,11 @@ The operators that run inside Arrow tasks look at a text column as one UTF-8
 byte buffer: word and line boundaries, counts and hashes of a whole slice of
 rows are computed together, without a Python object per word.
 
-Hashes are 64-bit polynomial hashes taken from prefix sums (arithmetic modulo
-2**64), so the hash of any span costs two look-ups. They identify spans within
-one job run and are never stored; where a result must be exact beyond a 64-bit
-hash, the operator compares the bytes or the word hashes of the whole span.
+Hashes are polynomial hashes taken from prefix sums, so the hash of any span costs
+two look-ups. They are taken modulo two primes: modulo a power of two, some regular
+strings (such as Thue-Morse words) would collide whatever the base. They identify
+spans within one job run and are never stored; where a result must be exact beyond
+62 bits, the operator compares the bytes or the word hashes of the whole span.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ SLICE_BYTES = 2 << 20
 BLOCK_ITEMS = 1 << 17
 
 _U = np.uint64
-_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+#: Two primes below 2**31, so that products fit into 64 bits, each with a base for
+#: bytes and one for words.
+_FIELDS = ((2147483647, 1640531527, 1181783497), (2147483629, 1779033703, 1013904242))
 
 
 def byte_class(is_member: Callable[[int], bool]) -> np.ndarray:
@@ -48,23 +51,26 @@ FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[ord("a"):ord("z") + 1]
 
 
+def _modulo(x: np.ndarray, prime: int) -> np.ndarray:
+    """``x % prime``; NumPy divides by a constant much faster than it takes remainders."""
+    return x - x // _U(prime) * _U(prime)
+
+
 class _Powers:
-    """Powers of a base and of its inverse modulo 2**64, grown as needed."""
+    """Powers of a base and of its inverse modulo a prime, grown as needed."""
 
-    def __init__(self, base: int):
-        self.base, self.inverse = base, pow(base, -1, 1 << 64)
+    def __init__(self, prime: int, base: int):
+        self.prime, self.base, self.inverse = prime, base, pow(base, -1, prime)
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def grow(self, n: int) -> None:
-        if len(self.up) <= n:
-            size = max(n + 1, 2 * len(self.up))
-            for name, factor in (("up", self.base), ("down", self.inverse)):
-                steps = np.full(size, factor, dtype=np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
+        while len(self.up) <= n:
+            size = len(self.up)
+            self.up = np.append(self.up, _modulo(self.up * _U(pow(self.base, size, self.prime)), self.prime))
+            self.down = np.append(self.down, _modulo(self.down * _U(pow(self.inverse, size, self.prime)), self.prime))
 
 
-_BYTE_POWERS, _WORD_POWERS = (_Powers(b) for b in _BASES)
+_BYTE_POWERS, _WORD_POWERS = ([_Powers(field[0], field[i]) for field in _FIELDS] for i in (1, 2))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -76,7 +82,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(32))
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _Powers,
+def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fields: list[_Powers],
                 values: np.ndarray | None = None) -> np.ndarray:
     """Hashes of spans given in order of their starts. Sums are taken block by
     block, so that working memory does not grow with the data."""
@@ -85,11 +91,15 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers:
     for a, b in zip([0, *cuts], [*cuts, len(starts)] if len(starts) else []):
         low, first, last = starts[a], starts[a:b] - starts[a], ends[a:b] - starts[a]
         part = data[low:low + last.max()]
-        part = part if values is None else values[part]
-        powers.grow(len(part))
-        sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum(part * powers.up[:len(part)], out=sums[1:])
-        out[a:b] = mix((sums[last] - sums[first]) * powers.down[first] + (last - first).astype(np.uint64))
+        found = (last - first).astype(np.uint64) << _U(62)
+        for powers in fields:
+            powers.grow(len(part))
+            small = _modulo(part, powers.prime) if values is None else _modulo(values, powers.prime)[part]
+            sums = np.zeros(len(part) + 1, dtype=np.uint64)
+            np.cumsum(_modulo(small * powers.up[:len(part)], powers.prime), out=sums[1:])
+            own = _modulo(_modulo(sums[last] - sums[first], powers.prime) * powers.down[first], powers.prime)
+            found = found ^ own if powers is fields[0] else found ^ (own << _U(31))
+        out[a:b] = mix(found)
     return out
 
 
