@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from paperlens.functions.text import keyword_keys
 from paperlens.plans import comparison, corpus, trends
@@ -86,3 +87,18 @@ def test_stored_index_follows_the_archive(spark, tmp_dir, write):
     spark.createDataFrame([record(2, "B", "table query")], tables.PAPER_RECORDS_SCHEMA).write.mode("append") \
         .parquet(os.path.join(tmp_dir, "paper_records.parquet"))
     assert {r.term for r in stored_index(spark, tmp_dir).vocabulary.collect()} >= {"graph", "table"}
+
+
+def test_index_files_hold_whole_papers_sorted_by_term(spark, tmp_dir, write):
+    from paperlens.plans.search import stored_index
+    write("paper_records", [record(i, f"Title {i}", "graph model table query batch") for i in range(20)], tables.PAPER_RECORDS_SCHEMA)
+    rows = stored_index(spark, tmp_dir).weights.select("*", F.input_file_name().alias("file")).collect()
+    assert len({(r.file, r.paper_id) for r in rows}) == 20
+    for file in {r.file for r in rows}:
+        terms = [(r.index_name, r.term) for r in rows if r.file == file]
+        assert terms == sorted(terms)
+
+
+def test_more_texts_make_more_tasks(spark):
+    from paperlens.operators.grouping import dealt_by_key
+    assert dealt_by_key(spark.range(100), "id", per_task=5).rdd.getNumPartitions() == 20
