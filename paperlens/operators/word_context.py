@@ -2,7 +2,8 @@
 
 Between two words there may be white space only; anything else ends a chunk, and
 ``.``, ``!`` or ``?`` before white space also ends the sentence. Each text is dealt
-to one task once and all steps reuse that, so a corpus costs one shuffle.
+to one task once and all steps reuse that, so a corpus costs one shuffle. A larger one
+makes more tasks, each of which sorts its words in memory.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlens.functions import text as T
+from paperlens.operators.grouping import dealt_by_key
 
 #: A word and everything up to the next one.
 WORD_AND_GAP = rf"({T.WORD_PATTERN})([^\p{{L}}\p{{N}}]*)"
@@ -23,7 +25,7 @@ def words_in_context(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``(key, word_no, word, gap, sentence_no)``: every word of the non-null texts, from
     1, with the characters after it. Sentences count from 0 and hold a word each. Rows
     that repeat another one's key and text count once."""
-    texts = docs.where(F.col(text).isNotNull()).select(key, text).repartition(key).dropDuplicates([key, text])
+    texts = dealt_by_key(docs.where(F.col(text).isNotNull()).select(key, text), key).dropDuplicates([key, text])
     pieces = texts.select(key, F.posexplode(F.regexp_extract_all(text, F.lit(WORD_AND_GAP), 0)).alias("word_no", "piece"))
     words = pieces.select(key, (F.col("word_no") + 1).alias("word_no"), F.regexp_extract("piece", WORD_AND_GAP, 1).alias("word"),
                           F.regexp_extract("piece", WORD_AND_GAP, 2).alias("gap"))
