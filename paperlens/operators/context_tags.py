@@ -67,7 +67,9 @@ def tag_words(docs: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataF
     known = (lexicon.select(F.lower(F.trim("term")).alias("term"), F.trim("tag").alias("tag")).where("term != '' and tag != ''")
              .groupBy("term").agg(F.sort_array(F.collect_set("tag")).alias("tags")))
     words = words_in_context(docs, key, text).drop("gap").withColumn("term", F.lower("word"))
-    words = words.join(known, "term", "left").withColumn("tags", F.coalesce("tags", F.array(suffix_tag(F.col("term")))))
+    # The lexicon has the words of a language, whatever the number of texts: a join that
+    # shuffles would move every word twice.
+    words = words.join(F.broadcast(known), "term", "left").withColumn("tags", F.coalesce("tags", F.array(suffix_tag(F.col("term")))))
     word = F.struct("word_no", "word", "tags")
     sentences = materialize(words.groupBy(key, "sentence_no").agg(F.sort_array(F.collect_list(word)).alias("words")), "tagged-sentences")
 
