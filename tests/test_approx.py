@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from testdata_paths import sf_dir
+from paperlens.operators import similarity
 from paperlens.operators.similarity import approx_top_k
 from paperlens.plans import trends, vectors
 
@@ -67,3 +68,15 @@ def test_many_equal_vectors_have_their_neighbours(spark):
     np.fill_diagonal(scores, -2)
     want = {(int(a), int(ids[j])) for a, s in zip(ids, scores) for j in np.lexsort((ids, -s))[:3]}
     assert len(want & set(zip(found["id"], found["neighbour_id"]))) >= 0.9 * len(want)
+
+
+def test_hashing_stops_when_it_cannot_find_enough(spark, monkeypatch):
+    rounds, hashed = [], similarity._hashed_pairs
+    monkeypatch.setattr(similarity, "_hashed_pairs", lambda *a: (rounds.append(1), hashed(*a))[1])
+    m = np.random.default_rng(3).standard_normal((400, 32))  # no vector is near another
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id long, vec array<double>")
+    found = similarity.approx_top_k(rows, "id", "vec", 3, tables=1, chunk_rows=8).toPandas()
+    unit = m / np.linalg.norm(m, axis=1, keepdims=True)
+    scores = np.round(unit @ unit.T, 6) - 9 * np.eye(len(m))
+    assert {i: set(g["neighbour_id"]) for i, g in found.groupby("id")} == {i: set(np.argsort(-s, kind="stable")[:3]) for i, s in enumerate(scores)}
+    assert len(rounds) <= 2
